@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.sources.json import file_name_of
+from tallyline.sources.paths import file_name_of
 
 
 def read_partition(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
