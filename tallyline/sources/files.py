@@ -52,13 +52,19 @@ def file_inventory(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
-def landing_inventory(spark: SparkSession, path: str | list[str], header_lines: int = 1) -> DataFrame:
+def landing_inventory(
+    spark: SparkSession,
+    path: str | list[str],
+    header_lines: int = 1,
+    file_pattern: str | None = None,
+) -> DataFrame:
     """Text files under ``path``: file_name (decoded, without folder), file_size, rows.
 
     ``rows`` counts lines after the first ``header_lines`` of each file; a file with
-    only a header counts zero.
+    only a header counts zero. ``file_pattern`` keeps only matching file names.
     """
-    lines = spark.read.text(path).select(
+    reader = spark.read.option("pathGlobFilter", file_pattern) if file_pattern else spark.read
+    lines = reader.text(path).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
     )

@@ -2,10 +2,11 @@
 
 from tallyline.streaming.files import ingest, run_once, stream_files, stream_json_records, stream_lines
 from tallyline.streaming.reconcile import reconcile_incoming
-from tallyline.streaming.words import publish_snapshot, stream_tokens
+from tallyline.streaming.words import latest_snapshot, publish_snapshot, stream_tokens
 
 __all__ = [
     "ingest",
+    "latest_snapshot",
     "publish_snapshot",
     "reconcile_incoming",
     "run_once",

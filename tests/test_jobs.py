@@ -6,6 +6,8 @@ bags of rows, on the smallest scale and on the copy with nulls and repeated rows
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import bag, duck
@@ -80,6 +82,22 @@ def test_layout_reports_on_data(spark, data_root):
     assert all(a.max_account < b.min_account for a, b in zip(ranges, ranges[1:]))
 
 
+def _sentences(text: str) -> list:
+    """Sentences of words by the stated rule, written out character by character."""
+    pieces, start = [], 0
+    for i, ch in enumerate(text):
+        cut = ch in "!?"
+        if ch == ".":
+            nxt = re.search(r"[^\W_]", text[i + 1 :])
+            cut = nxt is None or not nxt.group(0).islower()
+        if cut:
+            pieces.append(text[start : i + 1])
+            start = i + 1
+    pieces.append(text[start:])
+    words = [re.findall(r"[^\W_]+", p) for p in pieces]
+    return [w for w in words if w]
+
+
 def test_description_features_on_data(spark, data_root):
     sf_dir = f"{data_root}/odd"
     out = ledger.description_features(spark, sf_dir)
@@ -93,3 +111,4 @@ def test_description_features_on_data(spark, data_root):
             assert r.description_length == len(r.Description)
             assert r.Description_2_3 == r.Description[1:4]
             assert r.bill_position == r.Description.find("Bill") + 1
+            assert r.sentences == _sentences(r.Description), r.Description
