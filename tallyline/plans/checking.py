@@ -24,7 +24,7 @@ JOIN checking_statement s
  AND (s.TranAmount = l.TranAmount OR ABS(s.TranAmount - l.TranAmount) < l.TranAmount / 100)
 """
 
-# Reference SQL (DuckDB, over the tables as views) for the jobs below.
+# The result of each job below stated in SQL (DuckDB, over the tables as views); the tests compare them.
 CHECKING_DISCREPANCIES_SQL = f"""
 SELECT * FROM (
   SELECT {_S} - {_L} AS Diff, l.TranDate,

@@ -28,7 +28,7 @@ _LEDGER_DAY = (
     "|| substr(TranDate, 4, 2), '%Y-%m-%d') AS DATE) END"
 )
 
-# Reference SQL (DuckDB, over the tables as views) for the jobs below.
+# The result of each job below stated in SQL (DuckDB, over the tables as views); the tests compare them.
 CONFORMED_LEDGER_SQL = f"""
 SELECT AccountId, {_LEDGER_DAY} AS TranDate, TranRef, TranAmount, Description FROM ledger_entries
 """

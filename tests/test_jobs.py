@@ -1,4 +1,4 @@
-"""Jobs over a folder of tables, compared with the reference SQL stated beside them.
+"""Jobs over a folder of tables, compared with the SQL statement of their result kept beside them.
 
 The SQL runs in DuckDB over the same Parquet tables; both results are compared as
 bags of rows, on the smallest scale and on the copy with nulls and repeated rows.
@@ -33,7 +33,7 @@ JOBS = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_job_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_job_matches_its_sql(spark, data_root, scale, job, sql):
     sf_dir = f"{data_root}/{scale}"
     assert bag(job(spark, sf_dir).collect()) == bag(duck(sf_dir).execute(sql).fetchall())
 

@@ -1,6 +1,7 @@
 """Readers and writers: delimited text, JSON documents, catalog tables and views, file listings.
 
-Every test writes its own small files into a fresh temporary folder.
+Every test writes its own small files into a fresh temporary folder. All rows,
+names and amounts here are made up for the tests.
 """
 
 from __future__ import annotations
@@ -86,6 +87,7 @@ STATEMENTS = {
     '"TranAmount": "12.50", "Description": "b", "Currency": "USD"}\n]',
     "incoming/p000/lone.json": '{"AccountName": "Lone", "TranRef": 5, "TranAmount": -66.82, "TranDate": "03-16-2021"}',
     "incoming/p001/empty.json": "[]",
+    # Deliberately truncated JSON, made up for the test.
     "incoming/p001/broken.json": '[{"TranDate": "03-15-2021", "AccountName": "T", "TranAmount": 1.0},\n {"Tr',
 }
 
