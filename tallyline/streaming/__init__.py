@@ -1,13 +1,16 @@
 """File streams: statement JSON, ledger Parquet and text feeds, ingested with checkpoints."""
 
 from tallyline.streaming.files import ingest, run_once, stream_files, stream_json_records, stream_lines
-from tallyline.streaming.reconcile import reconcile_incoming
+from tallyline.streaming.reconcile import append_matches, named_ledger, read_matches, reconcile_incoming
 from tallyline.streaming.words import latest_snapshot, publish_snapshot, stream_tokens
 
 __all__ = [
+    "append_matches",
     "ingest",
     "latest_snapshot",
+    "named_ledger",
     "publish_snapshot",
+    "read_matches",
     "reconcile_incoming",
     "run_once",
     "stream_files",
