@@ -6,6 +6,7 @@ from tallyline.operators.conform import (
     conform_statement_records,
     flatten_records,
     nest_records,
+    project,
     quarantine_bad_dates,
 )
 from tallyline.operators.layout import distribute, key_bounds, partition_profile, range_profile, table_profile
@@ -42,6 +43,7 @@ __all__ = [
     "key_bounds",
     "nest_records",
     "partition_profile",
+    "project",
     "quarantine_bad_dates",
     "range_profile",
     "reconcile_accounts",

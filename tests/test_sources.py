@@ -141,3 +141,13 @@ def test_landing_inventory_names_sizes_rows(spark, tmp_path):
         "stmt_1_201901 (1).tsv": (os.path.getsize(b), 1),
         "stmt_2_201901.tsv": (os.path.getsize(c), 0),
     }
+
+
+def test_statement_plan_sets_aside_invalid_files(spark, json_glob):
+    from tallyline.plans import statements
+
+    folder = json_glob.split("/*")[0]
+    records = statements.statements_inferred(spark, folder)
+    assert records.count() == 3
+    rejected = spark.table("tallyline.statement_files_rejected").collect()
+    assert [r.file_name for r in rejected] == ["broken.json"]
