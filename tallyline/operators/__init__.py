@@ -9,7 +9,15 @@ from tallyline.operators.conform import (
     project,
     quarantine_bad_dates,
 )
-from tallyline.operators.layout import distribute, key_bounds, partition_profile, range_profile, table_profile
+from tallyline.operators.layout import (
+    distribute,
+    hash_distribution_profile,
+    key_bounds,
+    partition_profile,
+    range_distribution_profile,
+    range_profile,
+    table_profile,
+)
 from tallyline.operators.reconcile import (
     account_totals,
     attach_accounts,
@@ -40,11 +48,13 @@ __all__ = [
     "distribute",
     "flatten_records",
     "fuzzy_filter",
+    "hash_distribution_profile",
     "key_bounds",
     "nest_records",
     "partition_profile",
     "project",
     "quarantine_bad_dates",
+    "range_distribution_profile",
     "range_profile",
     "reconcile_accounts",
     "reconcile_pairs",
