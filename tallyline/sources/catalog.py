@@ -51,6 +51,20 @@ def save_table(
     return spark.table(full)
 
 
+def set_table_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
+    """Record key-value properties on a catalog table."""
+    pairs = ", ".join(f"{_literal(k)} = {_literal(str(v))}" for k, v in properties.items())
+    spark.sql(f"ALTER TABLE {_quote(table_name(spark, name))} SET TBLPROPERTIES ({pairs})")
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties of a catalog table; empty if the table does not exist."""
+    full = table_name(spark, name)
+    if not spark.catalog.tableExists(full):
+        return {}
+    return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(full)}").collect()}
+
+
 def read_table(spark: SparkSession, name: str, where: str | None = None) -> DataFrame:
     """A catalog table by name, optionally filtered; a filter on partition columns prunes folders."""
     df = spark.table(table_name(spark, name))
