@@ -112,3 +112,15 @@ def test_description_features_on_data(spark, data_root):
             assert r.Description_2_3 == r.Description[1:4]
             assert r.bill_position == r.Description.find("Bill") + 1
             assert r.sentences == _sentences(r.Description), r.Description
+
+
+def test_totals_read_only_the_columns_they_need(spark, data_root):
+    plan = accounts.multi_account_totals(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    assert sorted(s.split(">")[0] + ">" for s in schemas) == sorted([
+        "struct<AccountName:string,TranDate:string,TranAmount:double>",
+        "struct<AccountId:bigint,TranDate:string,TranAmount:double>",
+        "struct<AccountId:bigint,AccountName:string>",
+    ])
+    assert "IsNotNull(AccountName)" in plan and "IsNotNull(TranDate)" in plan
+    assert "NestedLoop" not in plan and "Cartesian" not in plan and "Python" not in plan
