@@ -151,3 +151,33 @@ def test_statement_plan_sets_aside_invalid_files(spark, json_glob):
     assert records.count() == 3
     rejected = spark.table("tallyline.statement_files_rejected").collect()
     assert [r.file_name for r in rejected] == ["broken.json"]
+
+
+def test_record_schema_inference_follows_json_reader_rules(spark, tmp_path):
+    from tallyline.sources.json import infer_record_schema
+
+    # Made-up records covering each typing rule.
+    _write(str(tmp_path / "t" / "a.json"),
+           '[{"i": 1, "f": 1, "s": "x", "m": 1, "b": true, "n": null, "o": {"k": 1}},'
+           ' {"i": 2, "f": 2.5, "s": "y", "m": "1.50", "b": false, "n": null}]')
+    docs = spark.read.text(str(tmp_path / "t"), wholetext=True)
+    got = {f.name: f.dataType.simpleString() for f in infer_record_schema(docs).fields}
+    assert got == {"b": "boolean", "f": "double", "i": "bigint", "m": "string", "n": "string", "o": "string", "s": "string"}
+    records = read_json(spark, str(tmp_path / "t"))
+    assert [f.name for f in records.schema.fields] == ["b", "f", "i", "m", "n", "o", "s"]
+    assert sorted(r.m for r in records.collect()) == ["1", "1.50"]
+
+
+def test_conform_statement_records(spark):
+    from tallyline.operators.conform import conform_statement_records
+
+    # Made-up inferred records: amounts as text, one missing date.
+    df = spark.createDataFrame(
+        [("Main", None, "x", "12.50", "03-15-2021", 7), ("Side", "USD", None, "abc", None, None)],
+        "AccountName string, Currency string, Description string, TranAmount string, TranDate string, TranRef bigint",
+    )
+    out = conform_statement_records(df)
+    assert out.columns == ["TranDate", "TranDateParsed", "AccountName", "TranRef", "TranAmount", "Description"]
+    rows = {r.AccountName: tuple(r) for r in out.collect()}
+    assert rows["Main"] == ("03-15-2021", dt.date(2021, 3, 15), "Main", 7, 12.5, "x")
+    assert rows["Side"] == (None, None, "Side", None, None, None)
