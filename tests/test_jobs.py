@@ -124,3 +124,15 @@ def test_totals_read_only_the_columns_they_need(spark, data_root):
     ])
     assert "IsNotNull(AccountName)" in plan and "IsNotNull(TranDate)" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [ledger.description_features, ledger.bill_search, ledger.description_word_counts, storage.hash_partition_profile,
+     storage.account_range_profile, accounts.per_account_totals, checking.checking_discrepancies],
+    ids=lambda j: j.__name__,
+)
+def test_jobs_stay_in_the_jvm(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
