@@ -1,4 +1,7 @@
-"""Text features, search filters and tokens on hand-built descriptions."""
+"""Text features, search filters and tokens on hand-built descriptions.
+
+All accounts, names, descriptions and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 
