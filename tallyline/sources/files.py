@@ -61,7 +61,9 @@ def landing_inventory(
     """Text files under ``path``: file_name (decoded, without folder), file_size, rows.
 
     ``rows`` counts lines after the first ``header_lines`` of each file; a file with
-    only a header counts zero. ``file_pattern`` keeps only matching file names.
+    only a header counts zero, and a file of zero bytes has no lines to list it by.
+    ``file_pattern`` keeps only matching file names. Every byte is read once, in
+    parallel; only per-file counts are shuffled.
     """
     reader = spark.read.option("pathGlobFilter", file_pattern) if file_pattern else spark.read
     lines = reader.text(path).select(
