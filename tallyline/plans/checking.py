@@ -66,15 +66,18 @@ def checking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(checking_pairs(load(spark, data_dir, CHECKING_LEDGER), load(spark, data_dir, CHECKING_STATEMENT)))
 
 
-def ingest_checking_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Load the ledger's tab-separated file into a managed table and answer SQL from a session view."""
-    table = save_table(read_delimited(spark, path), "checking_ledger")
+def ingest_checking_ledger(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Load the ledger's tab-separated file into a managed table and answer SQL from a session view.
+
+    Types are inferred unless ``schema`` (DDL) is given.
+    """
+    table = save_table(read_delimited(spark, path, schema=schema), "checking_ledger")
     return publish_temp_view(table, "mytrans")
 
 
-def ingest_checking_statement(spark: SparkSession, path: str) -> DataFrame:
-    """Load the statement's tab-separated file into a managed table."""
-    return save_table(read_delimited(spark, path), "checking_statement")
+def ingest_checking_statement(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Load the statement's tab-separated file into a managed table (types inferred unless given)."""
+    return save_table(read_delimited(spark, path, schema=schema), "checking_statement")
 
 
 def reconcile_checking_files(spark: SparkSession, ledger_path: str, statement_path: str) -> DataFrame:

@@ -181,3 +181,14 @@ def test_conform_statement_records(spark):
     rows = {r.AccountName: tuple(r) for r in out.collect()}
     assert rows["Main"] == ("03-15-2021", dt.date(2021, 3, 15), "Main", 7, 12.5, "x")
     assert rows["Side"] == (None, None, "Side", None, None, None)
+
+
+def test_declared_schema_skips_inference_and_still_checks_headers(spark, tmp_path):
+    _write(str(tmp_path / "d" / "stmt_1.tsv"), "AccountName\tTranAmount\nA\t1.5\n")
+    ddl = "AccountName STRING, TranAmount DECIMAL(10,2)"
+    df = read_delimited(spark, str(tmp_path / "d"), schema=ddl, check_header=True, file_pattern="stmt_*.tsv")
+    assert df.schema.simpleString() == "struct<AccountName:string,TranAmount:decimal(10,2)>"
+    assert str(df.collect()[0].TranAmount) == "1.50"
+    _write(str(tmp_path / "d" / "stmt_2.tsv"), "TranAmount\tAccountName\n2.5\tB\n")
+    with pytest.raises(Exception):
+        read_delimited(spark, str(tmp_path / "d"), schema=ddl, check_header=True, file_pattern="stmt_*.tsv").collect()
