@@ -80,10 +80,16 @@ def ingest_checking_statement(spark: SparkSession, path: str, schema: str | None
     return save_table(read_delimited(spark, path, schema=schema), "checking_statement")
 
 
-def reconcile_checking_files(spark: SparkSession, ledger_path: str, statement_path: str) -> DataFrame:
-    """Load both delivered files into managed tables and pair them."""
-    ledger = save_table(read_delimited(spark, ledger_path), "checking_ledger")
-    statement = save_table(read_delimited(spark, statement_path), "checking_statement")
+def reconcile_checking_files(
+    spark: SparkSession, ledger_path: str, statement_path: str, tables: str = "recon_"
+) -> DataFrame:
+    """Load both delivered files into managed tables and pair them.
+
+    The tables are named with the prefix ``tables`` (``recon_checking_ledger``,
+    ``recon_checking_statement``), apart from the tables the ingest jobs replace.
+    """
+    ledger = save_table(read_delimited(spark, ledger_path), tables + "checking_ledger")
+    statement = save_table(read_delimited(spark, statement_path), tables + "checking_statement")
     return checking_pairs(ledger, statement)
 
 
