@@ -136,3 +136,25 @@ def test_jobs_stay_in_the_jvm(spark, data_root, job):
     plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_reconciliation_laws_on_data(spark, data_root, scale):
+    from pyspark.sql import functions as F
+
+    from tallyline.operators.layout import distribute
+
+    sf_dir = f"{data_root}/{scale}"
+    pairs = accounts.matched_triples(spark, sf_dir)
+    disc = accounts.multi_account_discrepancies(spark, sf_dir)
+    # Discrepancies are the matched pairs whose Diff is not zero.
+    assert disc.exceptAll(pairs).count() == 0
+    assert disc.count() == pairs.where(F.col("Diff") != 0).count()
+    # The control totals' Diff (bank - own) is minus the sum of the pairs' Diff (own - bank).
+    total = accounts.multi_account_totals(spark, sf_dir).collect()[0].Diff
+    assert total == -pairs.agg(F.sum("Diff")).collect()[0][0]
+    # Redistributing keeps the bag of rows.
+    ledger_rows = ledger.ledger(spark, sf_dir)
+    for by, keys in (("hash", ["AccountId", "TranDate"]), ("range", ["AccountId"])):
+        moved = distribute(ledger_rows, keys, 3, by=by)
+        assert moved.exceptAll(ledger_rows).count() == 0 and ledger_rows.exceptAll(moved).count() == 0
