@@ -56,14 +56,18 @@ def checking_pairs(ledger: DataFrame, statement: DataFrame, banded: bool = True)
     return reconcile_pairs(ledger, statement, ["TranDate"], base="ledger", banded=banded)
 
 
+def _stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checking_pairs(load(spark, data_dir, CHECKING_LEDGER), load(spark, data_dir, CHECKING_STATEMENT))
+
+
 def checking_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched checking pairs whose amounts differ after rounding to cents."""
-    return discrepancies(checking_pairs(load(spark, data_dir, CHECKING_LEDGER), load(spark, data_dir, CHECKING_STATEMENT)))
+    return discrepancies(_stored_pairs(spark, data_dir))
 
 
 def checking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of control totals over the matched checking pairs."""
-    return control_totals(checking_pairs(load(spark, data_dir, CHECKING_LEDGER), load(spark, data_dir, CHECKING_STATEMENT)))
+    return control_totals(_stored_pairs(spark, data_dir))
 
 
 def ingest_checking_ledger(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
