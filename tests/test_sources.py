@@ -192,3 +192,12 @@ def test_declared_schema_skips_inference_and_still_checks_headers(spark, tmp_pat
     _write(str(tmp_path / "d" / "stmt_2.tsv"), "TranAmount\tAccountName\n2.5\tB\n")
     with pytest.raises(Exception):
         read_delimited(spark, str(tmp_path / "d"), schema=ddl, check_header=True, file_pattern="stmt_*.tsv").collect()
+
+
+def test_table_properties_round_trip(spark):
+    from tallyline.sources.catalog import set_table_properties, table_properties
+
+    save_table(spark.createDataFrame([(1,)], "k int"), "t_props")
+    set_table_properties(spark, "t_props", {"tallyline.source": "/data/it's here"})
+    assert table_properties(spark, "t_props")["tallyline.source"] == "/data/it's here"
+    assert table_properties(spark, "t_missing_table") == {}
