@@ -9,6 +9,7 @@ split. No component is ever held in one task.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +54,24 @@ def _canonical(links: DataFrame) -> DataFrame:
 
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def spanning_edges(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few of the pairs' edges that connect all that the pairs connect."""
+    if len(x) < 3:
+        return x, y
+    root = {int(k): int(k) for k in np.append(x, y)}
+
+    def top(k: int) -> int:
+        while root[k] != k:
+            root[k] = root[root[k]]
+            k = root[k]
+        return k
+
+    keep = []
+    for n, (a, b) in enumerate(zip(x.tolist(), y.tolist(), strict=True)):
+        a, b = top(a), top(b)
+        if a != b:
+            root[a] = b
+            keep.append(n)
+    return x[keep], y[keep]

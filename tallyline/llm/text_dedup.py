@@ -7,10 +7,12 @@ permutation step by step together and stop once no later step can lower any plac
 
 Texts are linked when ``100 * shared >= percent * united`` over their sets of shingles.
 Sets are kept as 64-bit hashes. Texts with equal sets are merged first. Candidates share
-all places of a band; every link is then confirmed on the full sets. Each pass compares
-only texts of a bucket that are not yet connected: first within blocks, then a few members
-of each component, then all that is left. A pair goes unseen only if its signatures share no
-band, or agree in far fewer places than its similarity (below 3 in 10,000 pairs at 80%).
+all places of a band; every link is then confirmed on the full sets. First each text is
+checked against its best partner in a bucket and against the one that resembles all others
+most, which connects most groups of copies. Then texts that share a bucket but are not yet
+connected are compared in blocks, where the sets of many texts are multiplied at once, so
+that no pairs are listed. A pair goes unseen only if its signatures share no band, or agree
+in far fewer places than its similarity (below 3 in 10,000 pairs at 80%).
 """
 
 from __future__ import annotations
@@ -23,14 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.buckets import TILE, map_runs, tiled
-from tallyline.llm.components import connected_components
+from tallyline.llm.components import connected_components, spanning_edges
 from tallyline.llm.scratch import Scratch
 from tallyline.llm.words import mixed, word_hashes
 
 PLACES = 64  # of a signature
 BAND = 4  # places of a band
 BLOCK = 1024  # texts compared at once
-MEMBERS = 8  # of each component, in the second pass
+COLUMNS = 4096  # shingles multiplied at once
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,49 +142,95 @@ def _lists(values: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values, pa.int64()))
 
 
-def _similar(percent: int, every: bool):
-    """Pairs of a tile's texts, not yet connected, whose signatures allow the similarity.
+def _fitting(table: pa.Table, starts: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tile its rows, the rows they meet, and in how many places each pair's signatures agree.
 
-    With ``every`` all of them; else each text with its best partner and with the text that
-    agrees most with all others, which is enough to connect most groups of copies.
+    That is 0 for pairs already connected and those whose signatures or sizes rule out the similarity.
     """
     least = PLACES * percent / 100 - 4 * np.sqrt(PLACES * percent / 100 * (1 - percent / 100))
+    sizes, components, mine, low, high = (
+        table.column(c).to_numpy() for c in ("n_shingles", "component", "mine", "low", "high")
+    )
+    signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, PLACES)
+    for a, b in zip(starts[:-1], starts[1:], strict=True):
+        if (components[a:b] == components[a]).all():
+            continue
+        rows = a + np.flatnonzero(mine[a:b] == low[a])
+        others = rows if low[a] == high[a] else a + np.flatnonzero(mine[a:b] == high[a])
+        agreed = np.empty((len(rows), len(others)), dtype=np.int16)
+        for k in range(0, len(rows), 64):
+            agreed[k : k + 64] = (signatures[rows[k : k + 64], None] == signatures[None, others]).sum(axis=2)
+        small = np.minimum(sizes[rows][:, None], sizes[others])
+        large = np.maximum(sizes[rows][:, None], sizes[others])
+        fits = (agreed >= least) & (100 * small >= percent * large)
+        yield rows, others, np.where(fits & (components[rows][:, None] != components[others]), agreed, 0)
+
+
+def _best_pairs(percent: int):
+    """Each text of a tile with its best partner, and with the text that agrees most with all others."""
+
+    def function(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        ids, pairs = table.column("id").to_numpy(), [np.empty((0, 2), dtype=np.int64)]
+        for rows, others, agreed in _fitting(table, starts, percent):
+            hub = np.full(len(rows), agreed.sum(axis=0, dtype=np.int64).argmax())
+            x, y = np.tile(np.arange(len(rows)), 2), np.append(agreed.argmax(axis=1), hub)
+            pairs.append(np.stack([ids[rows[x]], ids[others[y]]], axis=1)[agreed[x, y] > 0])
+        pairs = np.sort(np.concatenate(pairs), axis=1)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return function
+
+
+def _hopeful(percent: int):
+    """The rows of a tile that may be similar to any other there."""
 
     def function(table: pa.Table, starts: np.ndarray) -> pa.Table:
-        ids, sizes, components, mine, low, high = (
-            table.column(c).to_numpy() for c in ("id", "n_shingles", "component", "mine", "low", "high")
-        )
-        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, PLACES)
-        left, right = [], []
+        keep = np.zeros(table.num_rows, dtype=bool)
+        for rows, others, agreed in _fitting(table, starts, percent):
+            keep[rows[agreed.any(axis=1)]] = keep[others[agreed.any(axis=0)]] = True
+        return table.filter(pa.array(keep)).select([*TILE, "mine", "id"])
+
+    return function
+
+
+def _linked(percent: int):
+    """Edges that connect the similar texts of a tile, from their full sets."""
+
+    def function(table: pa.Table, starts: np.ndarray) -> pa.Table:
+        ids, mine, low, high = (table.column(c).to_numpy() for c in ("id", "mine", "low", "high"))
+        shingles, edges = table.column("shingles").combine_chunks(), [np.empty((0, 2), dtype=np.int64)]
         for a, b in zip(starts[:-1], starts[1:], strict=True):
-            if (components[a:b] == components[a]).all():
-                continue
-            across = low[a] != high[a]
-            rows = a + np.flatnonzero(mine[a:b] == low[a])
-            others = a + np.flatnonzero(mine[a:b] == high[a]) if across else rows
-            agreed = np.empty((len(rows), len(others)), dtype=np.int16)
-            for k in range(0, len(rows), 64):
-                agreed[k : k + 64] = (signatures[rows[k : k + 64], None] == signatures[None, others]).sum(axis=2)
-            small = np.minimum(sizes[rows][:, None], sizes[others])
-            large = np.maximum(sizes[rows][:, None], sizes[others])
-            fits = (agreed >= least) & (100 * small >= percent * large)
-            fits &= components[rows][:, None] != components[others]
-            agreed = np.where(fits, agreed, 0)
-            if every:
-                x, y = np.nonzero(np.triu(fits) if not across else fits)
-            else:
-                hub = np.full(len(rows), agreed.sum(axis=0, dtype=np.int64).argmax())
-                x, y = np.tile(np.arange(len(rows)), 2), np.append(agreed.argmax(axis=1), hub)
-                x, y = x[fits[x, y]], y[fits[x, y]]
-            left.append(ids[rows[x]])
-            right.append(ids[others[y]])
-        none = np.empty(0, dtype=np.int64)
-        x, y = np.concatenate([none, *left]), np.concatenate([none, *right])
-        return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+            own = shingles.slice(a, b - a)
+            sizes = own.value_lengths().to_numpy()
+            shared = _shared(own.flatten().to_numpy(), sizes)
+            similar = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+            if low[a] != high[a]:
+                similar &= mine[a:b, None] != mine[a:b]
+            x, y = spanning_edges(*np.nonzero(np.triu(similar, 1)))
+            edges.append(np.stack([ids[a + x], ids[a + y]], axis=1))
+        edges = np.sort(np.concatenate(edges), axis=1)
+        return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 
     return function
 
 
+def _shared(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many elements each two of the sets share."""
+    _, column, held = np.unique(elements, return_inverse=True, return_counts=True)
+    common = held > 1
+    place = np.cumsum(common) - 1
+    owner, column = np.repeat(np.arange(len(sizes)), sizes)[common[column]], place[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sizes), len(sizes)), dtype=np.float64)
+    for start in range(0, int(common.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        held_by = np.zeros((len(sizes), COLUMNS), dtype=np.float32)
+        held_by[owner[a:b], column[a:b] - start] = 1
+        shared += held_by @ held_by.T
+    return shared
+
+
 def near_duplicates(
     documents: DataFrame, scratch: Scratch, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -205,33 +253,18 @@ def near_duplicates(
     candidates = near.select("id").distinct()
     sets = scratch.save(source.join(candidates, "id").mapInArrow(_sets(words), "id long, shingles array<long>"), "sets")
 
-    links = components = None
-    for step in ("blocks", "members", "rest"):
-        open_rows = near.withColumn("component", F.col("id"))
-        if components is not None:
-            open_rows = _still_apart(near, components)
-        if step == "members":
-            slot = F.pmod(F.xxhash64("id"), F.lit(MEMBERS))
-            some = open_rows.groupBy("bucket", "component", slot.alias("slot"))
-            open_rows = some.agg(*(F.min_by(c, "id").alias(c) for c in ("n_shingles", "signature")), F.min("id").alias("id"))
-        if components is not None:
-            open_rows = scratch.save(open_rows, "open")
-            if open_rows.isEmpty():
-                break
-        tiles = tiled(open_rows, "id", BLOCK, scratch, diagonal=step == "blocks")
-        pairs = map_runs(tiles, TILE, _similar(percent, every=step == "rest"), "a long, b long").distinct()
-        found = scratch.save(_confirmed(pairs, sets, percent), "links")
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        components = connected_components(links, scratch)
+    rows = near.withColumn("component", F.col("id"))
+    pairs = map_runs(tiled(rows, "id", BLOCK, scratch, diagonal=True), TILE, _best_pairs(percent), "a long, b long")
+    links = scratch.save(_confirmed(pairs.distinct(), sets, percent), "links")
+    rows = scratch.save(_still_apart(near, connected_components(links, scratch)), "apart")
+    tile = "bucket long, low int, high int, mine int, id long"
+    left = map_runs(tiled(rows, "id", BLOCK, scratch), TILE, _hopeful(percent), tile).join(sets, "id")
+    links = links.union(scratch.save(map_runs(left, TILE, _linked(percent), "a long, b long"), "links"))
+    components = connected_components(links, scratch)
 
     own = distinct.select("set_key", F.col("id").alias("first_id"))
-    if components is not None:
-        own = own.join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
-        own = own.select("set_key", F.coalesce("component", "first_id").alias("linked"))
-    else:
-        own = own.withColumnRenamed("first_id", "linked")
+    own = own.join(components.withColumnRenamed("id", "first_id"), "first_id", "left")
+    own = own.select("set_key", F.coalesce("component", "first_id").alias("linked"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("linked", "id")).alias("component")
     return prints.join(own, "set_key", "left").select("id", "n_shingles", component)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.buckets import TILE, map_runs, tiled
-from tallyline.llm.components import connected_components
+from tallyline.llm.components import connected_components, spanning_edges
 from tallyline.llm.scratch import Scratch
 
 SAMPLE = 20_000  # vectors the rotations are learned from, at most; every vector is indexed
@@ -171,7 +171,7 @@ def _compared(cosine: float, kind: str):
             kinds += [np.zeros(len(some), dtype=np.int32)]
             left += [key[a + some]]
             right += [sums[some].astype(np.int64)]
-            x, y = _forest(x, y)
+            x, y = spanning_edges(x, y)
             kinds += [np.ones(len(x), dtype=np.int32)]
             left += [key[x]]
             right += [key[y]]
@@ -183,24 +183,3 @@ def _compared(cosine: float, kind: str):
         })
 
     return function
-
-
-def _forest(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Few of the pairs' edges that connect all that the pairs connect."""
-    if len(x) < 3:
-        return x, y
-    root = {int(k): int(k) for k in np.append(x, y)}
-
-    def top(k: int) -> int:
-        while root[k] != k:
-            root[k] = root[root[k]]
-            k = root[k]
-        return k
-
-    keep = []
-    for n, (a, b) in enumerate(zip(x.tolist(), y.tolist(), strict=True)):
-        a, b = top(a), top(b)
-        if a != b:
-            root[a] = b
-            keep.append(n)
-    return x[keep], y[keep]
