@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators.reconcile import control_totals, discrepancies, reconcile_pairs
+from tallyline.operators.reconcile import control_totals, count_amounts, discrepancies, reconcile_pairs
 from tallyline.operators.text import fuzzy_filter, with_search_features
 from tallyline.plans.tables import CHECKING_LEDGER, CHECKING_LEDGER_DDL, CHECKING_STATEMENT, load
 from tallyline.sources.catalog import publish_temp_view, publish_view, register_external, save_table, table_name
@@ -67,7 +67,10 @@ def checking_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checking_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of control totals over the matched checking pairs."""
-    return control_totals(_stored_pairs(spark, data_dir))
+    ledger, statement = (
+        count_amounts(load(spark, data_dir, table), ["TranDate"]) for table in (CHECKING_LEDGER, CHECKING_STATEMENT)
+    )
+    return control_totals(reconcile_pairs(ledger, statement, ["TranDate"], base="ledger"), counted=True)
 
 
 def ingest_checking_ledger(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -76,7 +79,7 @@ def ingest_checking_ledger(spark: SparkSession, path: str, schema: str | None =
     Types are inferred unless ``schema`` (DDL) is given.
     """
     table = save_table(read_delimited(spark, path, schema=schema), "checking_ledger")
-    return publish_temp_view(table, "mytrans")
+    return publish_temp_view(table, "checking_ledger_rows")
 
 
 def ingest_checking_statement(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

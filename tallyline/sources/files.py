@@ -38,6 +38,13 @@ def read_partition_dir(
     return reader.parquet(path)
 
 
+def content_version(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file at ``path`` (a file, or a folder of files) is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").load(path)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(map(str, files.agg(F.count(F.lit(1)), F.sum(each)).first()))
+
+
 def file_inventory(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per data file behind a file-based frame: ``keys``, file_path, file_size, rows."""
     keys = keys or []

@@ -1,12 +1,13 @@
 """Shared folders for files a job writes: stream checkpoints, outputs and table locations.
 
 Jobs write only below the session's ``spark.checkpoint.dir``, the folder every
-executor of the cluster can reach. If the setting is unset (a local test session),
-a fresh temporary folder is set once for the session.
+executor of the cluster can reach. If the setting is unset, a session that runs on this
+machine alone (master ``local``) gets a fresh temporary folder; on a cluster it is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -16,11 +17,13 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder only when unset."""
+    """The session's checkpoint folder."""
     root = spark.conf.get(_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {_CONF} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

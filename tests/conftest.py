@@ -1,10 +1,8 @@
-"""Shared fixtures: one local Spark session, the test data folder, and DuckDB over its tables."""
+"""Shared fixtures: one local Spark session and the test data folder."""
 
 from __future__ import annotations
 
-import math
 import os
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -29,38 +27,3 @@ def spark():
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01, sf0.1 and odd."""
     return os.environ["TEST_DATA_DIR"]
-
-
-TABLES = [
-    "checking_ledger",
-    "checking_statement",
-    "ledger_entries",
-    "statement_lines",
-    "account_lookup",
-    "statement_json_files",
-    "feed_lines",
-]
-
-
-def duck(sf_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else repr(v)
-    if isinstance(v, Decimal):
-        return str(v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v if v is None else str(v)
-
-
-def bag(rows) -> list:
-    """Rows as a sorted list of normalised tuples, for order-free comparison."""
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from llm import brute_force as plain
+import brute_force as plain
 from tallyline.llm import jobs
 
 FOLDERS = ["sf0.01", "odd"]

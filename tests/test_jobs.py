@@ -10,7 +10,7 @@ import re
 
 import pytest
 
-from conftest import bag, duck
+from table_results import bag, duck
 from tallyline.plans import accounts, checking, ledger, storage
 
 JOBS = [
