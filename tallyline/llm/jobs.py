@@ -156,10 +156,9 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and place, read back from 40 shards of shuffled documents."""
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long")
     records = load(spark, data_dir, DOCUMENTS).withColumn("size", size)
-    folder = workspace.new_folder(spark, "shards")
-    sharding.write_shards(records, folder, SHARDS)
+    shards = sharding.write_shards(records, workspace.new_folder(spark, "shards"), SHARDS)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return spark.read.parquet(folder).select(
+    return shards.select(
         "doc_id",
         "size",
         F.crc32(text).alias("text_crc32"),

@@ -20,8 +20,8 @@ BUCKET_BYTES = 16 << 20
 def write_shards(
     records: DataFrame, folder: str, shards: int, id: str = "doc_id", size: str = "size", seed: int = 0,
     bucket_bytes: int = BUCKET_BYTES,
-) -> None:
-    """Write ``records`` to ``folder`` as Parquet, in folders ``shard=0`` to ``shard=<shards - 1>``.
+) -> DataFrame:
+    """Write ``records`` to ``folder`` as Parquet, in folders ``shard=0`` to ``shard=<shards - 1>``; return them as read back.
 
     Adds ``slot``, the record's place in its shard, from 0 without gaps. ``size`` holds a
     record's bytes. Reruns agree, as a bucket is put in the order of a second hash and then of
@@ -54,3 +54,4 @@ def write_shards(
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.schema)
     shuffled = map_runs(scattered, ["_bucket"], shuffle, f"{schema}, slot long, shard int", [F.col("_drawn"), F.col(id)])
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    return records.sparkSession.read.schema(shuffled.schema).parquet(folder)
