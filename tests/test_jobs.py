@@ -18,6 +18,8 @@ JOBS = [
     (accounts.multi_account_discrepancies, accounts.MULTI_ACCOUNT_DISCREPANCIES_SQL),
     (accounts.multi_account_totals, accounts.MULTI_ACCOUNT_TOTALS_SQL),
     (accounts.per_account_totals, accounts.PER_ACCOUNT_TOTALS_SQL),
+    (accounts.account_month_balances, accounts.ACCOUNT_MONTH_BALANCES_SQL),
+    (accounts.repeated_statement_files, accounts.REPEATED_FILES_SQL),
     (checking.checking_discrepancies, checking.CHECKING_DISCREPANCIES_SQL),
     (checking.checking_totals, checking.CHECKING_TOTALS_SQL),
     (ledger.conformed_ledger, ledger.CONFORMED_LEDGER_SQL),
