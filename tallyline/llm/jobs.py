@@ -56,7 +56,8 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Text and toxicity label of the documents to learn from; a third is held out by a checksum of the id."""
     rows, known = (df.where(~_held_out()) for df in (documents.select("doc_id", "text"), labels.select("doc_id", "toxic")))
-    return rows.join(known.where("toxic is not null"), "doc_id").select("text", "toxic")
+    # Labels grow with the documents, so a small table of them is not broadcast either: one plan for every size.
+    return rows.join(known.where("toxic is not null").hint("merge"), "doc_id").select("text", "toxic")
 
 
 def _held_out() -> Column:
