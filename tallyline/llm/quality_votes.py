@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 5  # words that must repeat together
+PLAIN = r"^[\"'(]?[\p{L}\p{M}'-]+[.,;:!?\"')]*$"  # a word of letters, perhaps with punctuation around it
 ROUNDS = 100
 
 
@@ -31,19 +32,23 @@ RULES = (
     Rule("enough_words", "n_words >= 40", "n_words < 20"),
     Rule("word_length", "word_chars between 3 * n_words and 10 * n_words", "word_chars not between 2.5 * n_words and 14 * n_words"),
     Rule("few_symbols", "20 * n_symbols <= n_words", "10 * n_symbols > n_words"),
+    Rule("plain_words", "5 * n_plain_words >= 4 * n_words", "5 * n_plain_words < 3 * n_words"),
     Rule("new_lines", "n_lines > 1 and 20 * n_dup_lines <= n_lines", "n_lines > 1 and 5 * n_dup_lines > n_lines"),
     Rule("new_phrases", "n_words >= 20 and 50 * n_repeat_words <= n_words", "10 * n_repeat_words > n_words"),
     Rule("many_words", "n_words >= 20 and 3 * n_distinct_words >= sqrt(n_words) * 4", "5 * n_distinct_words < sqrt(n_words) * 4"),
 )
-# A rule is taken to be right this often, with the weight of so many votes, before any are counted.
-BELIEVED, WEIGHT = 0.85, 50.0
+# What is believed before any vote is counted: a rule passes nearly all good texts but finds only
+# some of the bad ones, as each looks for one fault. It weighs as much as the votes themselves, since
+# rules that look for common faults would otherwise outvote the one that finds a rare fault.
+PASSES_GOOD, FINDS_BAD, GOOD = 0.97, 0.4, 0.85
+LEAST_WEIGHT = 50.0
 
 
 def measured(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with counts of each whole text: words and what repeats among them.
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols`` (of ``#*$%&|<>``),
-    ``n_lines`` (with a word), ``n_dup_lines`` (equal to an earlier one), ``n_distinct_words``
+    ``n_plain_words`` (letters, perhaps with punctuation around them), ``n_lines`` (with a word), ``n_dup_lines`` (equal to an earlier one), ``n_distinct_words``
     and ``n_repeat_words`` (words in runs of five that occur twice or more). All are 0 for a
     null or empty text; columns of these names are replaced.
     """
@@ -56,6 +61,7 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
     })
     counted = rows.withColumns({
         "n_words": F.size("_words").cast("long"),
+        "n_plain_words": F.size(F.filter("_words", lambda word: word.rlike(PLAIN))).cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
@@ -106,13 +112,13 @@ def learned(counts: dict[tuple[int, ...], int]) -> tuple[float, list[tuple[float
     ``counts`` holds how many texts cast each combination of votes.
     """
     rules = len(next(iter(counts), ()))
-    good, right = 0.5, [(BELIEVED, BELIEVED)] * rules
+    good, right = GOOD, [(PASSES_GOOD, FINDS_BAD)] * rules
     total = sum(counts.values())
     weights = _weights(good, right)
     for _ in range(ROUNDS):
         posterior = {v: _probability(v, *weights) for v in counts}
         mass = sum(n * posterior[v] for v, n in counts.items())
-        good = min(max((mass + BELIEVED * WEIGHT) / (total + WEIGHT), 1e-6), 1 - 1e-6)
+        good = (mass + GOOD * LEAST_WEIGHT) / (total + LEAST_WEIGHT)
         right = []
         for k in range(rules):
             said = {s: [0.0, 0.0] for s in (1, -1)}
@@ -120,9 +126,12 @@ def learned(counts: dict[tuple[int, ...], int]) -> tuple[float, list[tuple[float
                 if v[k]:
                     said[v[k]][0] += n * posterior[v]
                     said[v[k]][1] += n * (1 - posterior[v])
-            right.append(tuple(
-                (said[s][c] + BELIEVED * WEIGHT) / (said[1][c] + said[-1][c] + WEIGHT) for c, s in ((0, 1), (1, -1))
-            ))
+            shares = []
+            for kind, vote, believed in ((0, 1, PASSES_GOOD), (1, -1, FINDS_BAD)):
+                votes_cast = said[1][kind] + said[-1][kind]
+                weight = votes_cast + LEAST_WEIGHT
+                shares.append((said[vote][kind] + believed * weight) / (votes_cast + weight))
+            right.append(tuple(shares))
         weights = _weights(good, right)
     return weights
 

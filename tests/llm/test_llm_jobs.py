@@ -119,8 +119,8 @@ def test_document_quality(spark, folder, documents):
     assert all(r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words) for r in found)
     assert not any(r.kept and r.base_failed for r in found)
     labels = dict(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality").collect())
-    good = [r.kept for r in found if labels.get(r.doc_id) == 1]
-    assert np.mean(good) > 0.95
+    good, bad = ([r.kept for r in found if labels.get(r.doc_id) == k] for k in (1, 0))
+    assert np.mean(good) > 0.95 and np.mean(bad) < 0.2
 
 
 def test_packed_documents(spark, folder, documents):
