@@ -27,6 +27,7 @@ from tallyline.operators.reconcile import (
     reconcile_pairs,
     tolerance_join,
 )
+from tallyline.operators.settlement import settle
 from tallyline.operators.text import (
     count_tokens,
     fuzzy_filter,
@@ -35,6 +36,7 @@ from tallyline.operators.text import (
     with_search_features,
     with_text_features,
 )
+from tallyline.operators.unmatched import unmatched_rows
 
 __all__ = [
     "account_totals",
@@ -59,9 +61,11 @@ __all__ = [
     "reconcile_accounts",
     "reconcile_pairs",
     "regex_filter",
+    "settle",
     "table_profile",
     "tokenize",
     "tolerance_join",
+    "unmatched_rows",
     "with_search_features",
     "with_text_features",
 ]

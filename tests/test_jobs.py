@@ -11,7 +11,7 @@ import re
 import pytest
 
 from table_results import bag, duck
-from tallyline.plans import accounts, checking, ledger, storage
+from tallyline.plans import accounts, checking, ledger, open_items, storage
 
 JOBS = [
     (accounts.account_lookup_join, accounts.ACCOUNT_LOOKUP_JOIN_SQL),
@@ -19,6 +19,7 @@ JOBS = [
     (accounts.multi_account_totals, accounts.MULTI_ACCOUNT_TOTALS_SQL),
     (accounts.per_account_totals, accounts.PER_ACCOUNT_TOTALS_SQL),
     (accounts.account_month_balances, accounts.ACCOUNT_MONTH_BALANCES_SQL),
+    (open_items.unmatched_entries_and_lines, open_items.UNMATCHED_ROWS_SQL),
     (accounts.repeated_statement_files, accounts.REPEATED_FILES_SQL),
     (checking.checking_discrepancies, checking.CHECKING_DISCREPANCIES_SQL),
     (checking.checking_totals, checking.CHECKING_TOTALS_SQL),
