@@ -108,7 +108,7 @@ def checking_external_table(spark: SparkSession, path: str) -> DataFrame:
         path,
         CHECKING_LEDGER_DDL,
         format="csv",
-        options={"sep": "\t", "header": "true"},
+        options={"sep": "\t", "header": "true", "escape": '"'},
     )
 
 

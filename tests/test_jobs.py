@@ -59,7 +59,8 @@ def test_stored_ledger_jobs(spark, data_root):
     )
     one = storage.one_account(spark, sf_dir)
     assert bag(one.collect()) == bag(con.execute(storage.ONE_ACCOUNT_ROWS_SQL).fetchall())
-    assert "PartitionFilters: [isnotnull(AccountId" in one._jdf.queryExecution().executedPlan().toString()
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert storage.HOT_ACCOUNT in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert bag(storage.lowest_partition_file(spark, sf_dir).collect()) == bag(
         con.execute(storage.LOWEST_PARTITION_FILE_SQL).fetchall()
     )

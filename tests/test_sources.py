@@ -43,6 +43,13 @@ def test_delimited_inferred_types_and_exact_values(spark, tmp_path):
     assert ("01-02-2019", 12, None, None) in [tuple(r) for r in rows]
 
 
+def test_quotes_inside_quoted_fields(spark, tmp_path):
+    doubled = _write(str(tmp_path / "doubled.tsv"), 'a\tb\n1\t"He said ""hi"" now"\n2\tC:\\\n')
+    assert [r.b for r in read_delimited(spark, doubled).sort("a").collect()] == ['He said "hi" now', "C:\\"]
+    escaped = _write(str(tmp_path / "escaped.tsv"), 'a\tb\n1\t"He said \\"hi\\" now"\n')
+    assert read_delimited(spark, escaped, escape="\\").first().b == 'He said "hi" now'
+
+
 def test_delimited_glob_rejects_reordered_header(spark, tmp_path):
     _write(str(tmp_path / "s" / "stmt_1.tsv"), "AccountName\tTranDate\tTranAmount\nA\t01-01-19\t1.5\n")
     _write(str(tmp_path / "s" / "stmt_2 (1).tsv"), "AccountName\tTranDate\tTranAmount\nA\t01-01-19\t1.5\n")
