@@ -37,12 +37,22 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", least=20),
     Rule("hex", "[0-9a-f]{24,}"),
 )
+# A private key runs to its END line, across anything but another such line. Where there is none, as in a text
+# that was cut, it runs to the end of its base64: long runs, and shorter ones that fill a line. Line breaks may be
+# escaped. Repeats of groups are possessive, since Java matches only those without a stack that grows with the text.
+_BASE64 = "[A-Za-z0-9+/=]"
+_BETWEEN = r"""(?:\\[nrt]|[\s"'>#*|\\])"""
+_CLOSED = "[^-]*+(?:-{1,4}+[^-]++)*+-{5,}END [A-Z ]*PRIVATE KEY-----"
+_ENCRYPTED = f"{_BETWEEN}++(?:Proc-Type: *+[0-9],ENCRYPTED|DEK-Info: *+[A-Z0-9-]++,[0-9A-Fa-f]++)"
+_LONG = rf"{_BETWEEN}++{_BASE64}{{16,}}+(?:\x20{_BASE64}{{1,15}}+(?!{_BASE64}))?+"
+_LINE = rf"""[ \t"']*+(?:[\r\n]|\\[nr]){_BETWEEN}*+{_BASE64}++(?=[ \t]*+(?:[\r\n"'\\]|$))"""
+_PRIVATE_KEY = f"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_CLOSED}|(?:{_ENCRYPTED})*+(?:{_LONG}|{_LINE})*+)"
 # Forms that are published by those who issue them.
 ISSUED_RULES = (
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
 )
 SECRET = "struct<start:int,rank:int,end:int,kind:string>"
 
