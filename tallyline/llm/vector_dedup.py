@@ -6,8 +6,9 @@ are cut into parts, one table for each part. Vectors with an equal part meet in
 its table, where their original values are compared in double precision.
 
 There are as many tables as it takes for a pair at the threshold to share one with the
-wanted probability, and parts as long as it takes to keep buckets small, whatever the number
-of vectors. A pair is counted only in the first table it shares, so links are summed up
+wanted probability, measured on sampled vectors and neighbours made at that distance, since
+the codes are taken around the vectors' mean, where angles are wider. Parts are as long as it
+takes to keep buckets small, but shorter where that would need too many tables. A pair is counted only in the first table it shares, so links are summed up
 without listing pairs. Equal vectors are merged first.
 """
 
@@ -29,6 +30,8 @@ from tallyline.llm.scratch import Scratch
 SAMPLE = 20_000  # vectors the rotations are learned from, at most; every vector is indexed
 BUCKET = 16  # vectors expected in a bucket
 RECALL = 0.95  # of pairs at the threshold
+PAIRS = 2000  # vectors that recall is measured with
+TABLES = 128  # measured at most; beyond them parts get shorter
 BLOCK = 1024  # vectors compared at once
 ROUNDS = 30
 
@@ -48,12 +51,33 @@ def rotation(vectors: np.ndarray, seed: int) -> np.ndarray:
 
 
 def table_shape(rows: int, cosine: float) -> tuple[int, int]:
-    """Bits of a part, and the number of tables, for so many vectors and links from ``cosine`` on."""
+    """Bits of a part, and the least number of tables, for so many vectors and links from ``cosine`` on."""
     bits = max(6, math.ceil(math.log2(max(rows, 1) / BUCKET)))
     equal = (1 - math.acos(cosine) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - RECALL) / math.log(1 - equal))
 
 
+def measured_shape(known: np.ndarray, turned: np.ndarray, bits: int, cosine: float, seed: int) -> tuple[int, int, np.ndarray]:
+    """Bits of a part, the number of tables that finds enough pairs at ``cosine``, and the rotations they need."""
+    centre, one = known.mean(axis=0), known[:PAIRS]
+    aside = np.random.default_rng(seed).standard_normal(one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    two = cosine * one + math.sqrt(1 - cosine**2) * aside
+    while bits:
+        tables = min(TABLES, turned.shape[1] // bits)
+        equal = ((one - centre) @ turned > 0) == ((two - centre) @ turned > 0)
+        shared = equal[:, : tables * bits].reshape(len(one), tables, bits).all(axis=2)
+        enough = np.flatnonzero(np.logical_or.accumulate(shared, axis=1).mean(axis=0) >= RECALL)
+        if len(enough):
+            return bits, int(enough[0]) + 1, turned
+        if tables == TABLES:
+            bits -= 1
+        else:
+            turned = np.hstack([turned, rotation(known - centre, seed + turned.shape[1] // known.shape[1])])
+    return 0, 1, turned  # all vectors meet in one bucket
+
+
 def _units(column: pa.Array, kind: str) -> np.ndarray:
     """Unit vectors, in double precision, of a column of equally long vectors stored as bytes."""
     values = np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(len(column), -1).astype(np.float64)
@@ -89,7 +113,7 @@ def linked_vectors(
     grouped = stored.where("vector is not null").groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     distinct = scratch.save(grouped.withColumn("key", F.xxhash64("vector")), "distinct")
     bits, tables = table_shape(distinct.count(), cosine)
-    coded = scratch.save(_coded(distinct, kind, bits, tables, seed), "codes")
+    coded = scratch.save(_coded(distinct, kind, bits, tables, cosine, seed), "codes")
     spread = coded.select("*", F.posexplode("parts").alias("number", "part"))
     spread = spread.withColumn("bucket", F.xxhash64("number", "part", F.length("vector"))).drop("part")
     tiles = tiled(spread, "key", BLOCK, scratch)
@@ -109,16 +133,21 @@ def linked_vectors(
     )
 
 
-def _coded(distinct: DataFrame, kind: str, bits: int, tables: int, seed: int) -> DataFrame:
+def _coded(distinct: DataFrame, kind: str, bits: int, tables: int, cosine: float, seed: int) -> DataFrame:
     """Each vector with the parts of its code, one for each table."""
     sample = distinct.orderBy(F.xxhash64(F.lit(seed), "key")).limit(SAMPLE).select("vector").toArrow()["vector"]
     sample = sample.combine_chunks()
-    needed = {}
+    needed, shapes = {}, {}
     for width in pc.unique(pc.binary_length(sample)).to_pylist():
         known = _units(sample.filter(pc.equal(pc.binary_length(sample), width)), kind)
         turns = -(-bits * tables // known.shape[1])
         centre = known.mean(axis=0)
-        needed[width] = centre, np.hstack([rotation(known - centre, seed + k) for k in range(turns)])
+        turned = np.hstack([rotation(known - centre, seed + k) for k in range(turns)])
+        shapes[width] = known, centre, *measured_shape(known, turned, bits, cosine, seed)
+    tables = max([tables, *(shape[3] for shape in shapes.values())])
+    for width, (known, centre, own_bits, _, turned) in shapes.items():
+        more = range(turned.shape[1] // known.shape[1], -(-own_bits * tables // known.shape[1]))
+        needed[width] = own_bits, centre, np.hstack([turned, *(rotation(known - centre, seed + k) for k in more)])
     learned = distinct.sparkSession.sparkContext.broadcast(needed)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,12 +157,12 @@ def _coded(distinct: DataFrame, kind: str, bits: int, tables: int, seed: int) ->
                 own = batch.filter(pc.equal(widths, width))
                 units = _units(own.column("vector"), kind)
                 if width in learned.value:
-                    centre, turned = learned.value[width]
+                    size, centre, turned = learned.value[width]
                 else:  # a length so rare that the sample has none of it
                     turns = -(-bits * tables // units.shape[1])
-                    centre, turned = 0.0, np.hstack([rotation(units[:0], seed + k) for k in range(turns)])
-                code = ((units - centre) @ turned > 0)[:, : bits * tables].reshape(-1, tables, bits)
-                numbers = (code @ (1 << np.arange(bits))).astype(np.int32).reshape(-1)
+                    size, centre, turned = bits, 0.0, np.hstack([rotation(units[:0], seed + k) for k in range(turns)])
+                code = ((units - centre) @ turned > 0)[:, : size * tables].reshape(len(own), tables, size)
+                numbers = (code @ (1 << np.arange(size))).astype(np.int32).reshape(-1)
                 parts = pa.ListArray.from_arrays(pa.array(np.arange(0, len(numbers) + 1, tables), pa.int32()), pa.array(numbers))
                 yield pa.RecordBatch.from_arrays([*own.columns, parts], [*own.schema.names, "parts"])
 
