@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline import workspace
 from tallyline.llm import (
+    collocations,
     mixing,
     packing,
     quality_votes,
@@ -168,3 +169,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of up to four words that stand together most."""
+    return collocations.collocations(load(spark, data_dir, DOCUMENTS), Scratch(spark))
