@@ -28,9 +28,10 @@ from tallyline.llm.scratch import Scratch
 from tallyline.llm.words import gathered, hashed, mixed, slices, text_bytes, word_bounds
 
 LONGEST = 4  # words of a phrase
-GROUP = 1 << 21  # suffixes held by a task at once
+GROUP = 1 << 20  # suffixes held by a task at once
 GROUPS = 1 << 16  # beyond so many, groups grow; it bounds the list of prefixes that are cut deeper
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0x2545F4914F6CDD1D, 0xDA942042E4DD58B5)  # of the words' hashes
+SLICE = 1 << 23  # bytes of text taken at once
 _STEP = np.uint64(BASES[0])
 _PIECE = np.zeros(256, dtype=bool)
 _PIECE[[*b".,;:!?", *range(10, 14)]] = True
@@ -56,7 +57,7 @@ def _words(batch: pa.RecordBatch, base: int) -> Words:
     tongue = batch.column("lang_key").to_numpy().view(np.uint64)
     # 0 stands for a missing word.
     keys = np.maximum(mixed(hashed(data, starts, ends, np.uint64(base)) ^ tongue[text]), np.uint64(1))
-    piece = np.cumsum(_PIECE[data], dtype=np.int64)[starts] + text
+    piece = np.searchsorted(np.flatnonzero(_PIECE[data]), starts) + text
     new = np.flatnonzero(np.append(True, piece[1:] != piece[:-1])) if len(starts) else starts
     last = np.append(new[1:], len(starts))
     left = np.repeat(last, last - new) - np.arange(len(starts))
@@ -75,7 +76,7 @@ def _counted(base: int):
     """A task's step from texts to the numbers of its words, and of prefixes with a notable share of all suffixes."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             w = _words(batch, base)
             if not len(w.keys):
                 continue
@@ -104,7 +105,7 @@ def _packed(base: int, parts: int, deeper: np.ndarray):
     """A task's step from texts to their different suffixes of two words or more, packed by group."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             w = _words(batch, base)
             if not (w.left > 1).any():
                 continue
@@ -143,11 +144,11 @@ def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _block(known: np.ndarray, suffixes: np.ndarray, n: np.ndarray) -> bytes:
-    """Suffixes as numbers of the words that occur in them, column by column, so that they compress well."""
+    """Suffixes as numbers of the words that occur in them, column by column and byte by byte, so that they compress well."""
     own, place = np.unique(suffixes, return_inverse=True)
     body = np.concatenate([place.reshape(-1).astype(np.uint32), n.astype(np.uint32)])
     head = np.array([len(own), len(n)], dtype=np.uint64)
-    packed = pa.compress(body.tobytes(), codec="zstd", asbytes=True)
+    packed = pa.compress(body.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
     return head.tobytes() + known[own].tobytes() + packed
 
 
@@ -156,7 +157,7 @@ def _unpacked(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     words, suffixes = np.frombuffer(block, np.uint64, 2).astype(int)
     known = np.frombuffer(block, np.uint64, words, 16)
     body = pa.decompress(block[16 + 8 * words :], (LONGEST + 1) * suffixes * 4, codec="zstd", asbytes=True)
-    body = np.frombuffer(body, np.uint32).reshape(LONGEST + 1, suffixes)
+    body = np.ascontiguousarray(np.frombuffer(body, np.uint8).reshape(4, -1).T).view(np.uint32).reshape(LONGEST + 1, suffixes)
     return known[body[:LONGEST]], body[LONGEST].astype(np.int64)
 
 
