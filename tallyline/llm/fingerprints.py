@@ -130,7 +130,12 @@ def fingerprint(text: Column) -> Column:
 
 
 def _fingerprints(texts: pd.Series) -> pd.Series:
-    return pd.Series([row.tobytes().hex() for row in embedded_samples(texts.fillna("").tolist())], dtype=object)
+    return pd.Series(as_text(embedded_samples(texts.fillna("").tolist())), dtype=object)
+
+
+def as_text(codes: np.ndarray) -> list[str]:
+    """Rows of samples as fingerprints in hexadecimal digits."""
+    return [row.tobytes().hex() for row in codes]
 
 
 def likeness(one: Column, two: Column) -> Column:
@@ -155,8 +160,7 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.full(len(codes), band, dtype=np.uint64)
             for k in own:
                 keys = keys * _STEP + codes[:, k]
-            columns = [batch.column("id"), batch.column("fingerprint"), pa.array(mixed(keys).view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "fingerprint", "bucket"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(mixed(keys).view(np.int64))], ["id", "bucket"])
 
 
 def _verified(least: float):
@@ -187,9 +191,9 @@ def like_groups(fingerprints: DataFrame, scratch: Scratch, least: float = 0.8) -
     """
     distinct = fingerprints.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id"))
     distinct = scratch.save(distinct.select("id", "fingerprint"), "fingerprints")
-    keys = distinct.mapInArrow(_banded, "id long, fingerprint string, bucket long")
+    keys = distinct.mapInArrow(_banded, "id long, bucket long")
     shared = keys.groupBy("bucket").count().where("count > 1").select("bucket")
-    near = scratch.save(keys.join(shared, "bucket"), "bands")
-    edges = map_runs(tiled(near, "id", BLOCK, scratch), TILE, _verified(least), "a long, b long")
+    near = tiled(scratch.save(keys.join(shared, "bucket"), "bands"), "id", BLOCK, scratch).join(distinct, "id")
+    edges = map_runs(near, TILE, _verified(least), "a long, b long")
     groups = connected_components(edges, scratch)
     return distinct.join(groups, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("group"))
