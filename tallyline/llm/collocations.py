@@ -33,6 +33,7 @@ GROUPS = 1 << 16  # beyond so many, groups grow; it bounds the list of prefixes
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0x2545F4914F6CDD1D, 0xDA942042E4DD58B5)  # of the words' hashes
 SLICE = 1 << 23  # bytes of text taken at once
 _STEP = np.uint64(BASES[0])
+_OTHER = np.uint64(0xA0761D6478BD642F)  # a base for telling apart words that share a hash
 _PIECE = np.zeros(256, dtype=bool)
 _PIECE[[*b".,;:!?", *range(10, 14)]] = True
 _BREAK = _PIECE.copy()
@@ -58,8 +59,8 @@ def _words(batch: pa.RecordBatch, base: int) -> Words:
     # 0 stands for a missing word.
     keys = np.maximum(mixed(hashed(data, starts, ends, np.uint64(base)) ^ tongue[text]), np.uint64(1))
     piece = np.searchsorted(np.flatnonzero(_PIECE[data]), starts) + text
-    new = np.flatnonzero(np.append(True, piece[1:] != piece[:-1])) if len(starts) else starts
-    last = np.append(new[1:], len(starts))
+    new = np.flatnonzero(np.append(True, piece[1:] != piece[:-1])[: len(starts)])
+    last = np.append(new, len(starts))[1:]
     left = np.repeat(last, last - new) - np.arange(len(starts))
     return Words(data, starts, ends, keys, text, left)
 
@@ -80,7 +81,11 @@ def _counted(base: int):
             w = _words(batch, base)
             if not len(w.keys):
                 continue
-            keys, first, n = np.unique(w.keys, return_index=True, return_counts=True)
+            keys, first, place, n = np.unique(w.keys, return_index=True, return_inverse=True, return_counts=True)
+            # Different words with one hash are all listed.
+            other = hashed(w.data, w.starts, w.ends, _OTHER)
+            more = np.flatnonzero(other != other[first[place]])
+            first, keys, n = np.append(first, more), np.append(keys, w.keys[more]), np.append(n, np.zeros_like(more))
             lang = batch.column("lang").take(pa.array(w.text[first]))
             yield _rows(keys, 1, n, lang, gathered(w.data, w.starts[first], w.ends[first]))
             rows = np.flatnonzero(w.left > 1)
