@@ -11,11 +11,10 @@ from tallyline.operators.conform import (
 )
 from tallyline.operators.layout import (
     distribute,
-    hash_distribution_profile,
     key_bounds,
     partition_profile,
-    range_distribution_profile,
     range_profile,
+    spread_for_writing,
     table_profile,
 )
 from tallyline.operators.reconcile import (
@@ -50,14 +49,13 @@ __all__ = [
     "distribute",
     "flatten_records",
     "fuzzy_filter",
-    "hash_distribution_profile",
     "key_bounds",
     "nest_records",
     "partition_profile",
     "project",
     "quarantine_bad_dates",
-    "range_distribution_profile",
     "range_profile",
+    "spread_for_writing",
     "reconcile_accounts",
     "reconcile_pairs",
     "regex_filter",

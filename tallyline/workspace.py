@@ -10,10 +10,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _CONF = "spark.checkpoint.dir"
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,3 +35,21 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path for a new folder under the shared root, unique to this call."""
     return f"{shared_root(spark)}/tallyline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Writes and lists a table of many small files at less cost for each.
+
+    Hadoop writes no hidden checksum file beside each file on a local disk (other file systems
+    have none), and Spark lists the folders in a few tasks for each core instead of one for each folder.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(shared_root(spark))
+    files, before = folder.getFileSystem(spark._jsc.hadoopConfiguration()), spark.conf.get(_LISTING)
+    files.setWriteChecksum(False)
+    spark.conf.set(_LISTING, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        files.setWriteChecksum(True)
+        spark.conf.set(_LISTING, before)

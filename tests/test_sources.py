@@ -117,6 +117,15 @@ def test_json_inferred_skips_invalid_files(spark, json_glob):
     assert bad == ["broken.json"]
 
 
+def test_files_without_a_byte_are_not_valid_json(spark, tmp_path):
+    _write(str(tmp_path / "in (1)" / "none é.json"), "")
+    _write(str(tmp_path / "in (1)" / "blank.json"), " \n")
+    _write(str(tmp_path / "in (1)" / "good.json"), "[]")
+    found = invalid_json_files(spark, str(tmp_path), recursive=True, root=str(tmp_path)).collect()
+    assert sorted((r.file_name, r.body) for r in found) == [("in (1)/blank.json", " \n"), ("in (1)/none é.json", "")]
+    assert len({r.file_path.rsplit("/", 1)[0] for r in found}) == 1
+
+
 def test_json_declared_nulls_mismatched_values_only(spark, json_glob):
     schema = "TranDate STRING, AccountName STRING, TranRef INT, TranAmount DOUBLE, Description STRING"
     rows = sorted((tuple(r) for r in read_json_documents(spark, json_glob, schema).collect()), key=repr)
