@@ -9,6 +9,7 @@ room left in each sequence finds that one in logarithmic time.
 from __future__ import annotations
 
 import base64
+import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyline.llm.buckets import map_runs
 
@@ -37,10 +39,24 @@ def byte_tokenizer(path: str, end_of_text: str = "<|endoftext|>") -> tiktoken.En
     return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _patient_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary in the tokenizers library, from the file of that name ending in .json."""
+    return Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json")
+
+
+def _encoded(text: str, tokenizer: tiktoken.Encoding) -> np.ndarray:
+    try:
+        return tokenizer.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # its regular expression gives up on about a million spaces in a row
+        ids = _patient_tokenizer(tokenizer.name).encode(text, add_special_tokens=False).ids
+        return np.array(ids, dtype=np.uint32)
+
+
 def token_ids(texts: list[str | None], tokenizer: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each followed by ``END``, and where each text's ids start, with the end last."""
     end = np.array([END], dtype=np.uint32)
-    ids = [x for text in texts for x in (tokenizer.encode_to_numpy(text or "", allowed_special="all"), end)]
+    ids = [x for text in texts for x in (_encoded(text or "", tokenizer), end)]
     sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
     return np.concatenate([end[:0], *ids]), np.append(0, np.cumsum(sizes)[1::2])
 
@@ -109,8 +125,10 @@ def pack(cut: DataFrame, length: int, id: str = "doc_id", seed: int = 0) -> Data
     """``cut`` with the ``sequence_id`` and ``offset`` of each piece; it should be a stored table, as it is read twice.
 
     Needs ``id``, ``start`` and ``length``, none above the sequence's length. Columns that
-    ``cut`` also has, such as the ids themselves, travel along. Reruns agree.
+    ``cut`` also has, such as the ids themselves, travel along; those named like the new ones
+    are replaced. Reruns agree.
     """
+    cut = cut.drop("sequence_id", "offset")
     groups = max(1, -(-cut.count() // GROUP))
     dealt = cut.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), F.col(id), F.col("start")), F.lit(groups)))
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in dealt.schema)}, sequence_id long, offset long"

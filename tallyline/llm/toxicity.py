@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +51,12 @@ class Model(NamedTuple):
 
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' bytes, where each starts, and for each byte the number of the run of symbols that it ends."""
-    data, at = text_bytes(texts)
+    """The texts' bytes, where each starts, and for each byte the number of the run of symbols that it ends.
+
+    White space after each text keeps runs from crossing into the next one.
+    """
+    apart = pa.scalar(" " * (ORDER - 1), pa.large_string())
+    data, at = text_bytes(pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(""), apart, pa.scalar("", pa.large_string())))
     symbols = np.concatenate([np.zeros(ORDER - 1, dtype=np.int32), _SYMBOL[data]])
     runs = np.zeros(len(data), dtype=np.int32)
     for k in range(ORDER):
