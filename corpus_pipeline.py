@@ -23,15 +23,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document, that with the smallest id, of each group of near copies (80% of united 5-word shingles).
+    """Keeps one document of each group of near copies (80% of united 5-word shingles).
 
-    Documents without an id stay. Of rows that repeat an id one stays.
+    Documents are told apart by a number of their own, so different texts that share an id, or lack one, all stay.
     """
-    found = text_dedup.near_duplicates(docs, Scratch(spark), words=5, percent=80)
-    dropped = found.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    left = docs.join(dropped, "doc_id", "left_anti")
-    row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("_row")
-    return left.select(*docs.columns, row).dropDuplicates(["doc_id", "_row"]).drop("_row")
+    scratch, row = Scratch(spark), "_row"
+    while row in docs.columns:
+        row += "_"
+    numbered = scratch.save(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = text_dedup.near_duplicates(numbered, scratch, id=row, words=5, percent=80)
+    dropped = found.where("id <> component").select(F.col("id").alias(row))
+    return numbered.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
