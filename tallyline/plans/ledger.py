@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators.conform import conform_ledger_types, quarantine_bad_dates
 from tallyline.operators.layout import key_bounds, table_profile
+from tallyline.operators.search import search, store_index
 from tallyline.operators.text import (
     count_tokens,
     fuzzy_filter,
@@ -16,6 +17,7 @@ from tallyline.operators.text import (
 )
 from tallyline.plans.tables import ACCOUNT_LOOKUP, LEDGER_ENTRIES, STATEMENT_LINES, load
 from tallyline.sources.catalog import save_table
+from tallyline.workspace import new_folder
 
 SEARCH_TERM = "Bill"
 # Pattern of the regex filter: unanchored, so it means "contains an upper-case A".
@@ -136,3 +138,10 @@ def description_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def description_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every space-separated token over all memos."""
     return count_tokens(tokenize(ledger(spark, data_dir), "Description"))
+
+
+def ranked_descriptions(spark: SparkSession, data_dir: str, query: str = "Bill payment") -> DataFrame:
+    """Ledger entries whose description holds a word of ``query``, with a score of relevance, from an index stored first."""
+    folder = new_folder(spark, "descriptions")
+    store_index(load(spark, data_dir, LEDGER_ENTRIES), "Description", folder)
+    return search(spark, folder, query)
