@@ -25,11 +25,14 @@ def write_shards(
 
     Adds ``slot``, the record's place in its shard, from 0 without gaps. ``size`` holds a
     record's bytes. Reruns agree, as a bucket is put in the order of a second hash and then of
-    ``id`` before it is shuffled; records that repeat an id (or have none) share a bucket.
+    ``id`` before it is shuffled. The hashes are over all columns (maps aside), so different
+    records that share an id, or have none, spread over the buckets like others.
     Columns of ``records`` named ``slot`` or ``shard`` are replaced.
     """
     records = records.drop("slot", "shard")
-    key, drawn = F.xxhash64(F.lit(seed), F.col(id)), F.xxhash64(F.lit(seed + 1), F.col(id))
+    content = [F.col(id), *[F.col(f"`{f.name}`") for f in records.schema if f.name != id and "map<" not in f.dataType.simpleString()]]
+    key = F.xxhash64(F.lit(seed), *content)
+    drawn = F.xxhash64(F.lit(seed + 1), key)
     total = records.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, -(-int(total) // bucket_bytes))
     scattered = records.withColumns({"_bucket": F.pmod(key, F.lit(buckets)), "_drawn": drawn})

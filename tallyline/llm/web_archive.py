@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 ARCHIVE_BYTES = 16 << 20  # of records in a package, about
 RANGE_BYTES = 4 << 20  # of records fetched at once, about
+TASK_BYTES = 128 << 20  # of packages read by a task, at most about
 SHORTEST = 100  # bytes of payloads that may be revisits
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 _SCHEMA = (
@@ -179,7 +180,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
 
 
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    # Spark's names for S3 addresses differ from Arrow's.
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", path)))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +227,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(folder).select("path", "length").where("length > 0")
     ranges = files.mapInArrow(locate, "path string, start long, sizes array<long>")
-    return ranges.repartition("path", "start").mapInArrow(fetch, _SCHEMA)
+    # Ranges are small rows that stand for many bytes, so Spark can't tell how many tasks they need.
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(fetch, _SCHEMA)
 
 
 _ARROW = [
