@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from table_results import bag
+from tallyline.plans import accounts
+from tallyline.sources.delimited import read_delimited
 from tallyline.sources.files import landing_inventory
 
+HEADER = "AccountName\tTranDate\tTranRef\tTranAmount\tDescription\n"
+
 
 def _files(folder, texts: dict[str, str]) -> str:
     os.makedirs(folder, exist_ok=True)
@@ -21,3 +27,18 @@ def test_inventory_is_not_listed_on_the_driver(spark, tmp_path):
     found = landing_inventory(spark, folder, file_pattern="*.{tsv,csv}")
     assert found.inputFiles() == []
     assert bag(found.collect()) == bag([("a (1).tsv", 7, 2), ("b.tsv", 5, 2), ("é%20.tsv", 2, 0)])
+
+
+def test_statement_files_are_gathered_before_they_are_loaded(spark, tmp_path, monkeypatch):
+    texts = {f"stmt_{n}.tsv": f'{HEADER}Main \t01-02-21\t{n}\t1.5\t"say ""hi"""\r\nMain \t\t{n}\t2\t\n' for n in range(100)}
+    folder = _files(tmp_path / "in", {**texts, "stmt_none.tsv": HEADER.strip(), "other.tsv": "x\n"})
+    read = []
+    monkeypatch.setattr(accounts, "read_delimited", lambda s, path, **o: read.append(path) or read_delimited(s, path, **o))
+    loaded = accounts.ingest_statement_files(spark, folder, "stmt_*.tsv", table="gathered_lines")
+    assert [t for _, t in loaded.dtypes] == ["string", "string", "int", "double", "string"]
+    rows = [r for n in range(100) for r in (("Main ", "01-02-21", n, 1.5, 'say "hi"'), ("Main ", None, n, 2.0, None))]
+    assert bag(loaded.collect()) == bag(rows)
+    assert len(spark.read.text(read).inputFiles()) < 100
+    _files(tmp_path / "in", {"stmt_x.tsv": "TranDate\tAccountName\tTranRef\tTranAmount\tDescription\n01-02-21\tMain\t1\t1\t\n"})
+    with pytest.raises(Exception, match="header"):
+        accounts.ingest_statement_files(spark, folder, "stmt_*.tsv", table="gathered_lines")
