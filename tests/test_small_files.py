@@ -42,3 +42,14 @@ def test_statement_files_are_gathered_before_they_are_loaded(spark, tmp_path, mo
     _files(tmp_path / "in", {"stmt_x.tsv": "TranDate\tAccountName\tTranRef\tTranAmount\tDescription\n01-02-21\tMain\t1\t1\t\n"})
     with pytest.raises(Exception, match="header"):
         accounts.ingest_statement_files(spark, folder, "stmt_*.tsv", table="gathered_lines")
+
+
+def test_reconciliation_gathers_statement_files(spark, tmp_path, monkeypatch):
+    ledger = _files(tmp_path / "own", {"ledger.tsv": "AccountId\tTranDate\tTranRef\tTranAmount\tDescription\n1\t01-02-21\t5\t1.5\tx\n"})
+    lookup = _files(tmp_path / "names", {"lookup.tsv": "AccountId\tAccountName\n1\tMain\n"})
+    folder = _files(tmp_path / "in", {f"stmt_{n}.tsv": f"{HEADER}Main\t01-02-21\t{n}\t1.5\ty\n" for n in range(100)})
+    read = []
+    monkeypatch.setattr(accounts, "read_delimited", lambda s, path, **o: read.append(path) or read_delimited(s, path, **o))
+    matched = accounts.reconcile_account_files(spark, f"{ledger}/ledger.tsv", f"{lookup}/lookup.tsv", folder, "stmt_*.tsv", tables="gathered_")
+    assert sorted(r.stmt_TranRef for r in matched.collect()) == list(range(100))
+    assert len(spark.read.text(read).inputFiles()) < 100
