@@ -7,9 +7,11 @@ import os
 import pytest
 
 from table_results import bag
-from tallyline.plans import accounts
+from tallyline.plans import accounts, statements
+from tallyline.sources import json
 from tallyline.sources.delimited import read_delimited
 from tallyline.sources.files import landing_inventory
+from tallyline.sources.small_files import listed_files
 
 HEADER = "AccountName\tTranDate\tTranRef\tTranAmount\tDescription\n"
 
@@ -53,3 +55,12 @@ def test_reconciliation_gathers_statement_files(spark, tmp_path, monkeypatch):
     matched = accounts.reconcile_account_files(spark, f"{ledger}/ledger.tsv", f"{lookup}/lookup.tsv", folder, "stmt_*.tsv", tables="gathered_")
     assert sorted(r.stmt_TranRef for r in matched.collect()) == list(range(100))
     assert len(spark.read.text(read).inputFiles()) < 100
+
+
+JSON_FILES = {"a/one.json": '[{"TranRef": 1}, {"TranRef": 2}]', "b c.json": '{"TranRef": 3}', "a/cut.json": '[{"TranRef": 4}, {"Tran', "none.json": "", "x.txt": "[]"}
+
+
+def test_salvaged_records_come_from_files_read_by_tasks(spark, tmp_path):
+    found = statements.salvaged_statements(statements.rejected_files(spark, _files(tmp_path / "in", JSON_FILES)))
+    assert found.inputFiles() == []
+    assert [(r.file_name, r.TranRef) for r in found.collect()] == [("a/cut.json", 4)]
