@@ -64,3 +64,11 @@ def test_salvaged_records_come_from_files_read_by_tasks(spark, tmp_path):
     found = statements.salvaged_statements(statements.rejected_files(spark, _files(tmp_path / "in", JSON_FILES)))
     assert found.inputFiles() == []
     assert [(r.file_name, r.TranRef) for r in found.collect()] == [("a/cut.json", 4)]
+
+
+@pytest.mark.parametrize("job", [statements.statements_inferred])
+def test_inferred_records_come_from_files_read_by_tasks(spark, tmp_path, monkeypatch, job):
+    listed = []
+    monkeypatch.setattr(json, "listed_files", lambda *a: listed.append(a) or listed_files(*a))
+    assert sorted(r.TranRef for r in job(spark, _files(tmp_path / "in", JSON_FILES)).collect()) == [1, 2, 3]
+    assert listed
