@@ -66,6 +66,12 @@ def test_salvaged_records_come_from_files_read_by_tasks(spark, tmp_path):
     assert [(r.file_name, r.TranRef) for r in found.collect()] == [("a/cut.json", 4)]
 
 
+def test_rejected_files_are_not_listed_on_the_driver(spark, tmp_path):
+    found = statements.rejected_files(spark, _files(tmp_path / "in", JSON_FILES))
+    assert found.inputFiles() == []
+    assert sorted((r.file_name, r.body) for r in found.collect()) == [("a/cut.json", '[{"TranRef": 4}, {"Tran'), ("none.json", "")]
+
+
 @pytest.mark.parametrize("job", [statements.statements_inferred])
 def test_inferred_records_come_from_files_read_by_tasks(spark, tmp_path, monkeypatch, job):
     listed = []
