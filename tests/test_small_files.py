@@ -72,7 +72,7 @@ def test_rejected_files_are_not_listed_on_the_driver(spark, tmp_path):
     assert sorted((r.file_name, r.body) for r in found.collect()) == [("a/cut.json", '[{"TranRef": 4}, {"Tran'), ("none.json", "")]
 
 
-@pytest.mark.parametrize("job", [statements.statements_inferred, statements.statements_conformed])
+@pytest.mark.parametrize("job", [statements.statements_inferred, statements.statements_with_hints, statements.statements_conformed])
 def test_inferred_records_come_from_files_read_by_tasks(spark, tmp_path, monkeypatch, job):
     listed = []
     monkeypatch.setattr(json, "listed_files", lambda *a: listed.append(a) or listed_files(*a))
