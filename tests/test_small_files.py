@@ -72,6 +72,12 @@ def test_rejected_files_are_not_listed_on_the_driver(spark, tmp_path):
     assert sorted((r.file_name, r.body) for r in found.collect()) == [("a/cut.json", '[{"TranRef": 4}, {"Tran'), ("none.json", "")]
 
 
+def test_declared_records_come_from_files_read_by_tasks(spark, tmp_path):
+    found = statements.statements_declared(spark, _files(tmp_path / "in", JSON_FILES))
+    assert found.inputFiles() == []
+    assert sorted(r.TranRef for r in found.collect()) == [1, 2, 3]
+
+
 @pytest.mark.parametrize("job", [statements.statements_inferred, statements.statements_with_hints, statements.statements_conformed])
 def test_inferred_records_come_from_files_read_by_tasks(spark, tmp_path, monkeypatch, job):
     listed = []
