@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 
 from table_results import bag
-from tallyline.operators.batches import deposit_batches, fewest_that_sum
+from tallyline.operators.batches import deposit_batches, fewest_for_each, fewest_that_sum
 from tallyline.operators.deliveries import delivery_changes
 from tallyline.operators.search import search, store_index
 from tallyline.operators.slips import keying_errors
@@ -73,6 +73,19 @@ def test_the_fewest_amounts_that_sum():
         assert not found or len(set(found)) == len(found) and sum(amounts[k] for k in found) == total
 
 
+def test_all_totals_of_a_busy_day_are_looked_up_together():
+    rng = random.Random(4)
+    amounts, totals = sorted(rng.randint(1, 40) for _ in range(12)), list(range(1, 120))
+    for total, found in zip(totals, fewest_for_each(totals, amounts), strict=True):
+        alone = fewest_that_sum(total, [a for a in amounts if a < total])
+        assert (found and len(found)) == (alone and len(alone))
+        assert not found or len(set(found)) == len(found) and sum(amounts[k] for k in found) == total
+    # Thousands of entries and deposits of one account and day.
+    many = sorted(rng.randint(1, 200_000) for _ in range(5_000))
+    totals = [a + b for a, b in zip(many, reversed(many), strict=True)]
+    assert all(len(places) == 2 for places in fewest_for_each(totals, many))
+
+
 def test_deposit_batches(spark):
     rng = random.Random(2)
     amounts = [None, -1.0, 0.0, 0.1, 0.2, 0.35, 1.1, 2.25]
