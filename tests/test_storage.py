@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from table_results import bag
 from tallyline import workspace
 from tallyline.operators.conform import flatten_records, nest_records
 from tallyline.operators.reconcile import control_totals, count_amounts, reconcile_pairs
@@ -32,6 +33,21 @@ def test_a_ledger_without_a_lowest_partition_gives_no_rows(spark, tmp_path, rows
     assert storage.lowest_partition_dir(spark, str(tmp_path)).columns[-2:] == ["AccountId", "TranDate"]
 
 
+def _ledger(spark, folder) -> str:
+    """Made-up entries of two accounts, with dates that folder names must escape."""
+    rows = [(7, "01/02 21%", 1, 1.0, "x"), (7, "01/02 21%", 2, None, None), (7, None, 3, 3.0, "y"), (7, "", 4, 4.0, "é"), (210000042, "é=1", 5, 5.0, "")]
+    spark.createDataFrame(rows, LEDGER).write.parquet(f"{folder}/ledger_entries.parquet")
+    return str(folder)
+
+
+def test_the_ledger_is_stored_and_read_by_tasks(spark, tmp_path):
+    stored = storage.partition_ledger(spark, _ledger(spark, tmp_path))
+    rows = bag([(1, 1.0, "x", 7, "01/02 21%"), (2, None, None, 7, "01/02 21%"), (3, 3.0, "y", 7, None), (4, 4.0, "é", 7, None), (5, 5.0, "", 210000042, "é=1")])
+    assert stored.inputFiles() == []
+    assert bag(stored.collect()) == rows
+    assert bag(spark.table("tallyline.ledger_by_account_date").collect()) == rows
+
+
 def test_nested_arrays_stay_small_however_large_a_group_is(spark):
     rows = spark.range(2500).selectExpr("'Main' AS name", "id")
     nested = nest_records(rows, ["name"], most=100)
