@@ -48,6 +48,12 @@ def test_the_ledger_is_stored_and_read_by_tasks(spark, tmp_path):
     assert bag(spark.table("tallyline.ledger_by_account_date").collect()) == rows
 
 
+def test_stored_partitions_are_counted_by_tasks(spark, tmp_path):
+    counts = storage.partition_row_counts(spark, _ledger(spark, tmp_path))
+    assert counts.inputFiles() == []
+    assert bag(counts.collect()) == bag([(7, "01/02 21%", 2), (7, None, 2), (210000042, "é=1", 1)])
+
+
 def test_nested_arrays_stay_small_however_large_a_group_is(spark):
     rows = spark.range(2500).selectExpr("'Main' AS name", "id")
     nested = nest_records(rows, ["name"], most=100)
