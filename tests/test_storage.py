@@ -54,6 +54,15 @@ def test_stored_partitions_are_counted_by_tasks(spark, tmp_path):
     assert bag(counts.collect()) == bag([(7, "01/02 21%", 2), (7, None, 2), (210000042, "é=1", 1)])
 
 
+def test_data_files_of_the_ledger_are_listed_by_tasks(spark, tmp_path):
+    files = storage.partition_files(spark, _ledger(spark, tmp_path))
+    assert files.inputFiles() == []
+    found = {r.file_path: (r.AccountId, r.TranDate, r.rows) for r in files.collect()}
+    assert bag(found.values()) == bag([(7, "01/02 21%", 2), (7, None, 2), (210000042, "é=1", 1)])
+    by_spark = spark.table("tallyline.ledger_by_account_date").select("_metadata.file_path").distinct().collect()
+    assert {f.replace("file:///", "file:/") for f in found} == {r.file_path for r in by_spark}
+
+
 def test_nested_arrays_stay_small_however_large_a_group_is(spark):
     rows = spark.range(2500).selectExpr("'Main' AS name", "id")
     nested = nest_records(rows, ["name"], most=100)
