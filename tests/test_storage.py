@@ -63,6 +63,20 @@ def test_data_files_of_the_ledger_are_listed_by_tasks(spark, tmp_path):
     assert {f.replace("file:///", "file:/") for f in found} == {r.file_path for r in by_spark}
 
 
+def _no_table(*_):
+    raise AssertionError("the whole table was listed")
+
+
+def test_one_account_lists_only_its_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "read_table", _no_table)
+    folder = _ledger(spark, tmp_path)
+    storage.partition_row_counts(spark, folder).collect()
+    own = storage.one_account(spark, folder)
+    assert len(own.inputFiles()) == 1 and "/AccountId=210000042/" in own.inputFiles()[0]
+    assert own.collect() == [(5, 5.0, "", 210000042, "é=1")]
+    assert storage.one_account(spark, folder, "8").collect() == []
+
+
 def test_nested_arrays_stay_small_however_large_a_group_is(spark):
     rows = spark.range(2500).selectExpr("'Main' AS name", "id")
     nested = nest_records(rows, ["name"], most=100)
