@@ -84,6 +84,13 @@ def test_the_lowest_folder_is_found_without_listing_the_table(spark, tmp_path, m
     assert bag(storage.lowest_partition_dir(spark, folder).collect()) == bag([(1, 1.0, "x", 7, "01/02 21%"), (2, None, None, 7, "01/02 21%")])
 
 
+def test_the_lowest_file_is_found_without_listing_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "read_table", _no_table)
+    folder = _ledger(spark, tmp_path)
+    storage.partition_row_counts(spark, folder).collect()
+    assert bag(storage.lowest_partition_file(spark, folder).collect()) == bag([(1, 1.0, "x"), (2, None, None)])
+
+
 def test_nested_arrays_stay_small_however_large_a_group_is(spark):
     rows = spark.range(2500).selectExpr("'Main' AS name", "id")
     nested = nest_records(rows, ["name"], most=100)
