@@ -32,6 +32,7 @@ GROUP = 1 << 20  # suffixes held by a task at once
 GROUPS = 1 << 16  # beyond so many, groups grow; it bounds the list of prefixes that are cut deeper
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0x2545F4914F6CDD1D, 0xDA942042E4DD58B5)  # of the words' hashes
 SLICE = 1 << 23  # bytes of text taken at once
+PART = 1 << 17  # suffixes whose words' hashes are held at once
 _STEP = np.uint64(BASES[0])
 _OTHER = np.uint64(0xA0761D6478BD642F)  # a base for telling apart words that share a hash
 _PIECE = np.zeros(256, dtype=bool)
@@ -120,13 +121,16 @@ def _packed(base: int, parts: int, deeper: np.ndarray):
             rows = np.flatnonzero(w.left > 1)
             suffixes = np.stack([np.where(w.left[rows] > k, place[rows + k], 0) for k in range(LONGEST)])
             suffixes, n = _merged(suffixes, np.ones(len(rows), dtype=np.int64))
-            _, two, three, four = _prefixes(known[suffixes])
-            group = np.where(_among(two, deeper), np.where(_among(three, deeper), four, three), two) % np.uint64(parts)
+            group = np.empty(len(n), np.int32)
+            for at in range(0, len(n), PART):
+                _, two, three, four = _prefixes(known[suffixes[:, at : at + PART]])
+                cut = np.where(_among(two, deeper), np.where(_among(three, deeper), four, three), two)
+                group[at : at + PART] = cut % np.uint64(parts)
             order = np.argsort(group, kind="stable")
             group, suffixes, n = group[order], suffixes[:, order], n[order]
             starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
             blocks = [_block(known, suffixes[:, a:b], n[a:b]) for a, b in zip(starts, [*starts[1:], len(n)], strict=True)]
-            columns = [pa.array(group[starts].astype(np.int32)), pa.array(blocks, pa.binary())]
+            columns = [pa.array(group[starts]), pa.array(blocks, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["part", "block"])
 
     return task
@@ -157,13 +161,22 @@ def _block(known: np.ndarray, suffixes: np.ndarray, n: np.ndarray) -> bytes:
     return head.tobytes() + known[own].tobytes() + packed
 
 
-def _unpacked(block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a block's suffixes, a row for each word, and their numbers."""
-    words, suffixes = np.frombuffer(block, np.uint64, 2).astype(int)
-    known = np.frombuffer(block, np.uint64, words, 16)
-    body = pa.decompress(block[16 + 8 * words :], (LONGEST + 1) * suffixes * 4, codec="zstd", asbytes=True)
-    body = np.ascontiguousarray(np.frombuffer(body, np.uint8).reshape(4, -1).T).view(np.uint32).reshape(LONGEST + 1, suffixes)
-    return known[body[:LONGEST]], body[LONGEST].astype(np.int64)
+def _unpacked(blocks: list[pa.Buffer]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes of all ``blocks`` as numbers of their words (a row for each word), how often each occurs, and the words' hashes.
+
+    The number 0 is a missing word's. Hashes are listed once, so suffixes never take eight bytes for each word.
+    """
+    heads = [np.frombuffer(block, np.uint64, 2).astype(int) for block in blocks]
+    own = [np.frombuffer(block, np.uint64, words, 16) for block, (words, _) in zip(blocks, heads, strict=True)]
+    known = np.unique(np.concatenate([np.zeros(1, np.uint64), *own]))
+    ends = np.cumsum([n for _, n in heads])
+    suffixes, counts = np.empty((LONGEST, ends[-1]), np.uint32), np.empty(ends[-1], np.int64)
+    for block, words, end, (_, n) in zip(blocks, own, ends, heads, strict=True):
+        body = pa.decompress(block.slice(16 + 8 * len(words)), (LONGEST + 1) * n * 4, codec="zstd")
+        body = np.ascontiguousarray(np.frombuffer(body, np.uint8).reshape(4, -1).T).view(np.uint32).reshape(LONGEST + 1, n)
+        suffixes[:, end - n : end] = np.searchsorted(known, words).astype(np.uint32)[body[:LONGEST]]
+        counts[end - n : end] = body[LONGEST]
+    return suffixes, counts, known
 
 
 def _subtrees(least: int, deeper: np.ndarray):
@@ -175,18 +188,20 @@ def _subtrees(least: int, deeper: np.ndarray):
     def function(table: pa.Table, starts: np.ndarray) -> pa.Table:
         blocks, phrases, totals = table.column("block"), [], []
         for a, b in zip(starts[:-1], starts[1:], strict=True):
-            keys, n = (np.concatenate(x, axis=-1) for x in zip(*(_unpacked(blocks[k].as_py()) for k in range(a, b)), strict=True))
-            known, place = np.unique(keys, return_inverse=True)
-            leaves, n = _merged(place.reshape(keys.shape).astype(np.uint32) + np.uint32(known[0] != 0), n)
-            known = known if known[0] == 0 else np.append(np.uint64(0), known)
+            suffixes, n, known = _unpacked([blocks[k].as_buffer() for k in range(a, b)])
+            leaves, n = _merged(suffixes, n)
+            del suffixes
             new = np.append(True, leaves[0, 1:] != leaves[0, :-1])
             for words in range(2, LONGEST + 1):
                 new[1:] |= leaves[words - 1, 1:] != leaves[words - 1, :-1]
                 nodes = np.flatnonzero(new)
-                total, path = np.add.reduceat(n, nodes), known[leaves[:words, nodes]]
-                keep = (path[-1] != 0) & ((total >= least) | _among(_prefixes(path)[-1], deeper))
-                phrases += [p.tobytes() for p in path[:, keep].T.astype(">u8")]
-                totals.append(total[keep])
+                total = np.add.reduceat(n, nodes)
+                # Nodes are looked at in parts, as most of them are rare.
+                for at in range(0, len(nodes), PART):
+                    some, path = total[at : at + PART], known[leaves[:words, nodes[at : at + PART]]]
+                    keep = (path[-1] != 0) & ((some >= least) | _among(_prefixes(path)[-1], deeper))
+                    phrases += [p.tobytes() for p in path[:, keep].T.astype(">u8")]
+                    totals.append(some[keep])
         return pa.table({"phrase": pa.array(phrases, pa.binary()), "n": np.concatenate([np.empty(0, np.int64), *totals])})
 
     return function

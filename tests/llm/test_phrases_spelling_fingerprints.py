@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brute_force import components, lower
@@ -160,3 +162,20 @@ def test_like_texts_are_grouped(spark, monkeypatch):
     assert dict(map(tuple, found)) == components(range(103), links) | {None: None}
     pairs = prints.where("id = 0").withColumn("like", fingerprints.likeness(prints.fingerprint, prints.fingerprint))
     assert pairs.first().like == 1.0
+
+
+def test_a_group_of_suffixes_takes_little_memory():
+    # Made-up words: 400,000 suffixes of four, in blocks as tasks pack them.
+    draw = np.random.default_rng(0)
+    known = np.append(np.uint64(0), np.unique(draw.integers(1, 1 << 63, 50_000, dtype=np.uint64)))
+    once = np.ones(100_000, dtype=np.int64)
+    blocks = [collocations._block(known, draw.integers(1, len(known), (4, len(once))).astype(np.uint32), once) for _ in range(4)]
+    table = pa.table({"block": pa.array(blocks, pa.binary())})
+    count = collocations._subtrees(30, np.empty(0, np.uint64))
+    tracemalloc.start()
+    try:
+        count(table, np.array([0, len(blocks)]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 120 * 400_000
